@@ -28,15 +28,9 @@ from lakeloom.workspace import run_folder
 # ---------------------------------------------------------------- reference SQL
 
 FIRST_STORED_COPY_PER_BATCH_ROW_SQL = """
-SELECT load_id, i, arg_min(yyyy_mm_dd, object_id) AS yyyy_mm_dd,
-       arg_min(hh_mm, object_id) AS hh_mm, arg_min(datetime_now, object_id) AS datetime_now,
-       arg_min(random_text, object_id) AS random_text,
-       arg_min(random_float, object_id) AS random_float
-FROM (SELECT load_id, i, object_id, any_value(yyyy_mm_dd) AS yyyy_mm_dd,
-             any_value(hh_mm) AS hh_mm, any_value(datetime_now) AS datetime_now,
-             any_value(random_text) AS random_text, any_value(random_float) AS random_float
-      FROM landed_rows GROUP BY load_id, i, object_id)
-GROUP BY load_id, i
+SELECT DISTINCT ON (load_id, i)
+       load_id, i, yyyy_mm_dd, hh_mm, datetime_now, random_text, random_float
+FROM landed_rows ORDER BY load_id, i, object_id
 """
 
 REPEATED_ROWS_IN_A_FILE_SQL = """

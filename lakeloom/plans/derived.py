@@ -65,11 +65,14 @@ FROM range((SELECT count(*) FROM landed_rows)) t(i)
 
 def time_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct stored row ``(object_id, i)``: the day and minute keys
-    of its batch time and whether the stored keys equal them. Writes nothing."""
-    rows = landed_rows(spark, data_dir).select("object_id", "i", "datetime_now", "yyyy_mm_dd", "hh_mm")
-    stored = rows.dropDuplicates(["object_id", "i"])
+    of its batch time and whether the stored keys equal them. Writes nothing.
+
+    Stored copies are equal in every column, so the keys are derived first and
+    the narrow result is de-duplicated with a hash aggregate.
+    """
+    rows = landed_rows(spark, data_dir)
     day, minute = day_key("datetime_now"), minute_key("datetime_now")
-    return stored.select(
+    keyed = rows.select(
         "object_id",
         "i",
         day.alias("day_key"),
@@ -78,6 +81,7 @@ def time_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             "keys_match"
         ),
     )
+    return keyed.distinct()
 
 
 def events_minute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
