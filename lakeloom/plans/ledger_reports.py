@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.amounts import cents
 from lakeloom.operators.asof import asof_join
 from lakeloom.operators.chains import walk_to_root
-from lakeloom.operators.summaries import blank_keys_as_null, partition_summary
+from lakeloom.operators.summaries import blank_keys_as_null
 from lakeloom.plans.common import distinct_commits, distinct_objects, landed_rows, loads
 from lakeloom.sources.tables import PARTITION_KEYS, read_table
 
@@ -300,7 +301,7 @@ def branch_own_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     reduced = per_load.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("i").alias("sum_i"),
-        F.sum(F.round(F.col("random_float") * 100).cast("bigint")).alias("sum_cents"),
+        F.sum(cents("random_float")).alias("sum_cents"),
     )
     with_branch = reduced.join(loads(spark, data_dir).select("load_id", "branch_id"), "load_id")
     return with_branch.groupBy("branch_id", *PARTITION_KEYS).agg(
