@@ -255,9 +255,16 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables. Returns the quarantine, one row per stored row ``(object_id, i)``.
     """
     rows = landed_rows(spark, data_dir)
-    known = loads(spark, data_dir).select("load_id").distinct().withColumn("known_load", F.lit(True))
-    checked = rows.join(known, "load_id", "left").withColumn(
-        "reason", _quarantine_reason(F.coalesce(F.col("known_load"), F.lit(False)))
+    # Load ids without a load record: distinct ids of the big table (partial
+    # aggregation first) minus the loads. The result is small, so the flagging
+    # join below need not shuffle the landed rows by their (skewed) load id.
+    unknown = (
+        rows.select("load_id").distinct()
+        .join(loads(spark, data_dir).select("load_id"), "load_id", "left_anti")
+        .withColumn("unknown_load", F.lit(True))
+    )
+    checked = rows.join(unknown, "load_id", "left").withColumn(
+        "reason", _quarantine_reason(~F.coalesce(F.col("unknown_load"), F.lit(False)))
     )
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     root = f"{run_folder(spark, 'quarantine_bad_rows')}/validated"
