@@ -63,7 +63,7 @@ def asof_join(
         F.lit(_EVENT).alias("_kind"),
         order_struct.alias("_order"),
         event_struct.alias("_ev"),
-        F.lit(None).cast(queries.schema.simpleString()).alias("_q"),
+        F.lit(None).cast(queries.schema).alias("_q"),
     )
     q_struct = F.struct(*[F.col(c) for c in queries.columns])
     qs = queries.select(
