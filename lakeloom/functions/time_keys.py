@@ -16,19 +16,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _padded(value: Column, width: int) -> Column:
+    """Zero-padded decimal text of a non-negative integer field, never cut short."""
+    text = value.cast("string")
+    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
+
+
 def day_key(ts: Column | str) -> Column:
     """``yyyy-MM-dd`` of the timestamp; null for a null timestamp."""
     ts = _col(ts)
-    return F.when(
-        ts.isNotNull(),
-        F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts)),
+    return F.concat(
+        _padded(F.year(ts), 4), F.lit("-"), _padded(F.month(ts), 2), F.lit("-"), _padded(F.dayofmonth(ts), 2)
     )
 
 
 def minute_key(ts: Column | str) -> Column:
     """``HH-mm`` (24-hour, zero-padded) of the timestamp; null for a null timestamp."""
     ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%02d-%02d", F.hour(ts), F.minute(ts)))
+    return F.concat(_padded(F.hour(ts), 2), F.lit("-"), _padded(F.minute(ts), 2))
 
 
 def with_time_keys(

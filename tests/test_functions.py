@@ -97,3 +97,11 @@ def test_no_python_udf_in_key_expressions(spark):
     df = spark.range(3).select(F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("t"))
     plan = df.select(day_key("t"), minute_key("t"), epoch_micros_utc("t"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_keys_of_early_and_late_years(spark):
+    df = spark.sql(
+        "SELECT timestamp_ntz'0999-01-02 03:04:00' AS a, make_timestamp_ntz(12345, 6, 7, 8, 9, 0) AS b"
+    )
+    row = df.select(day_key("a"), minute_key("a"), day_key("b"), minute_key("b")).first()
+    assert tuple(row) == ("0999-01-02", "03-04", "12345-06-07", "08-09")
