@@ -16,9 +16,9 @@ def _col(c: Column | str) -> Column:
 def is_day_key(key: Column | str) -> Column:
     """A real calendar date written ``yyyy-MM-dd``."""
     key = _col(key)
-    parsed = F.try_to_date(key, "yyyy-MM-dd")
     shape = key.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.coalesce(shape & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == key), F.lit(False))
+    # Parsing is strict: a day or month out of range gives null.
+    return F.coalesce(shape & F.try_to_date(key, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def is_minute_key(key: Column | str) -> Column:

@@ -21,7 +21,7 @@ from lakeloom.functions.validation import (
     is_minute_key,
     is_quadkey,
 )
-from lakeloom.plans.common import distinct_objects, landed_rows, loads
+from lakeloom.plans.common import distinct_objects, freeze, landed_rows, loads
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, PARTITION_KEYS, read_table
 from lakeloom.workspace import run_folder
 
@@ -255,19 +255,23 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables. Returns the quarantine, one row per stored row ``(object_id, i)``.
     """
     rows = landed_rows(spark, data_dir)
+    folder = run_folder(spark, "quarantine_bad_rows")
     # Load ids without a load record: distinct ids of the big table (partial
-    # aggregation first) minus the loads. The result is small, so the flagging
-    # join below need not shuffle the landed rows by their (skewed) load id.
-    unknown = (
+    # aggregation first) minus the loads. The set is written first, so the
+    # planner sees its real size: when small it is broadcast and the landed
+    # rows are never shuffled by their skewed load id; when large the join
+    # falls back to a sort-merge join.
+    unknown = freeze(
         rows.select("load_id").distinct()
         .join(loads(spark, data_dir).select("load_id"), "load_id", "left_anti")
-        .withColumn("unknown_load", F.lit(True))
+        .withColumn("unknown_load", F.lit(True)),
+        f"{folder}/unknown_loads",
     )
     checked = rows.join(unknown, "load_id", "left").withColumn(
         "reason", _quarantine_reason(~F.coalesce(F.col("unknown_load"), F.lit(False)))
     )
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    root = f"{run_folder(spark, 'quarantine_bad_rows')}/validated"
+    root = f"{folder}/validated"
     (
         checked.select(*LANDED_ROW_COLUMNS, "reason", verdict.alias("verdict"))
         .write.mode("errorifexists")

@@ -105,3 +105,8 @@ def test_keys_of_early_and_late_years(spark):
     )
     row = df.select(day_key("a"), minute_key("a"), day_key("b"), minute_key("b")).first()
     assert tuple(row) == ("0999-01-02", "03-04", "12345-06-07", "08-09")
+
+
+def test_day_key_rule_knows_the_calendar(spark):
+    df = spark.createDataFrame([("2024-02-29",), ("2025-02-29",), ("2025-04-31",), ("2025-00-10",), ("0000-01-01",)], "d string")  # year 0 is 1 BC, a valid proleptic date
+    assert [r[0] for r in df.select(is_day_key("d")).collect()] == [True, False, False, False, True]
