@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators.joins import measured_broadcast
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, read_table
 
 # Loads that started before this instant form the first set of the
@@ -36,16 +37,16 @@ def distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_of_loads(landed: DataFrame, load_ids: DataFrame) -> DataFrame:
     """Landed rows whose load is in ``load_ids`` (a ``load_id`` column).
 
-    A semi join: a load row never multiplies landed rows, and adaptive
-    execution broadcasts the load side when it is small, or splits the hot
-    load when it is not.
+    A semi join: a load row never multiplies landed rows. The load side is
+    measured and broadcast when small, so the landed rows are not shuffled by
+    their skewed load id; otherwise adaptive execution splits the hot load.
     """
-    return landed.join(load_ids.select("load_id"), "load_id", "left_semi")
+    return landed.join(measured_broadcast(load_ids.select("load_id")), "load_id", "left_semi")
 
 
 def rows_not_of_loads(landed: DataFrame, load_ids: DataFrame) -> DataFrame:
     """Landed rows whose load is not in ``load_ids``, unknown loads included."""
-    return landed.join(load_ids.select("load_id"), "load_id", "left_anti")
+    return landed.join(measured_broadcast(load_ids.select("load_id")), "load_id", "left_anti")
 
 
 def split_by_load_start(landed: DataFrame, load_table: DataFrame) -> tuple[DataFrame, DataFrame]:

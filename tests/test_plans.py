@@ -88,3 +88,14 @@ def test_published_branch_reads_prune_other_branches(spark, scratch):
     plan = _plan(df)
     assert "dynamicpruning" in plan
     assert sorted(r.id for r in df.collect()) == list(range(20))
+
+
+def test_measured_broadcast_checks_the_size(spark):
+    from lakeloom.operators.joins import measured_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    joined = spark.range(100).withColumnRenamed("id", "k").join(measured_broadcast(small, 10_000), "k", "left_semi")
+    assert "BroadcastHashJoin" in _plan(joined)
+    kept = measured_broadcast(big, 100)
+    assert "ResolvedHint" not in kept._jdf.queryExecution().analyzed().toString()
