@@ -25,7 +25,7 @@ from lakeloom.plans.common import distinct_objects, freeze, landed_rows, loads
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, PARTITION_KEYS, read_table
 from lakeloom.workspace import run_folder
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the results, stated in SQL
 
 FIRST_STORED_COPY_PER_BATCH_ROW_SQL = """
 SELECT DISTINCT ON (load_id, i)

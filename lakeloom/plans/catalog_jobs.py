@@ -22,7 +22,7 @@ from lakeloom.sources.tables import LANDED_ROW_COLUMNS, LANDED_ROW_SCHEMA, PARTI
 from lakeloom.workspace import run_folder, unique_name
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the results, stated in SQL
 
 LANDED_ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM landed_rows"
 

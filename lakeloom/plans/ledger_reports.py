@@ -13,7 +13,7 @@ from lakeloom.operators.summaries import blank_keys_as_null
 from lakeloom.plans.common import distinct_commits, distinct_objects, landed_rows, loads
 from lakeloom.sources.tables import PARTITION_KEYS, read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the results, stated in SQL
 
 BRANCH_HEADS_SQL = """
 WITH c AS (SELECT DISTINCT ON (commit_id) * FROM commits),
