@@ -50,7 +50,7 @@ def walk_to_root(
     state = start.checkpoint(eager=True)
     for _ in range(max_rounds):
         active = state.filter(F.col("status") == ACTIVE)
-        if active.limit(1).count() == 0:
+        if active.isEmpty():
             break
         target = state.select(
             F.col("node").alias("t_node"),
