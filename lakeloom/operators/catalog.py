@@ -83,6 +83,26 @@ def repair_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def add_partitions(spark: SparkSession, name: str, keys: Sequence[str], values, chunk: int = 200) -> None:
+    """Register partitions, given as rows (or dicts) of key values, with
+    ``ALTER TABLE ... ADD IF NOT EXISTS PARTITION``; existing ones are kept.
+
+    An empty or null key is the default partition (null), as a partitioned
+    write stores it. Locations follow the table's ``key=value`` layout.
+    """
+
+    def literal(value) -> str:
+        return "NULL" if value is None or value == "" else sql_string(str(value))
+
+    specs = [
+        "PARTITION (" + ", ".join(f"`{k}` = {literal(row[k])}" for k in keys) + ")" for row in values
+    ]
+    for start in range(0, len(specs), chunk):
+        spark.sql(
+            f"ALTER TABLE {check_identifier(name)} ADD IF NOT EXISTS {' '.join(specs[start:start + chunk])}"
+        )
+
+
 def register_dataset(
     spark: SparkSession,
     name: str,
