@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import simhash
+from lakeloom.llm import secret_scan, simhash, toxicity, url_filter
 from lakeloom.sources.tables import read_table
 
 
@@ -21,3 +21,64 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model from the labelled documents that are not held out for evaluation.
+
+    One document in four, by the checksum of its id, is held out.
+    """
+    usable = labels.where(~held_out("doc_id"))
+    prior = usable.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    confirmed = docs.join(usable.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return toxicity.fit_toxicity(confirmed, docs.where(~held_out("doc_id")), prior)
+
+
+def held_out(id_col: str) -> Column:
+    """Whether a document is kept out of training."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and predict the label at 0.3."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(
+        read_table(spark, data_dir, "pages"),
+        allow=["org/", "com/fr/"],
+        block=["example.org/es/", "example.org/en/1", "com/de/"],
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the secrets in every document.
+
+    ``spans`` lists all of them as ``kind:start:end``; ``base_sha256`` is the hash
+    of the list without those that only their novelty gave away.
+    """
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    counts = [
+        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for kind in secret_scan.KINDS
+    ]
+    return found.select(
+        "doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), counts[3]
+    )
