@@ -70,15 +70,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     of the list without those that only their novelty gave away.
     """
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
-    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind in secret_scan.KINDS
-    ]
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
     return found.select(
-        "doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), counts[3]
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("novel"),
     )
