@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import secret_scan, simhash, toxicity, url_filter
+from lakeloom.llm import secret_scan, simhash, toxicity, url_filter, winnowing
 from lakeloom.sources.tables import read_table
 
 
@@ -30,8 +30,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """
     usable = labels.where(~held_out("doc_id"))
     prior = usable.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    confirmed = docs.join(usable.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    return toxicity.fit_toxicity(confirmed, docs.where(~held_out("doc_id")), prior)
+    return toxicity.fit_toxicity(docs, usable.where("toxic = 1"), docs.where(~held_out("doc_id")), prior)
 
 
 def held_out(id_col: str) -> Column:
@@ -90,3 +89,42 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count("novel"),
     )
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy of it, and compare them.
+
+    The edited text's last third comes from the start of the next document by
+    descending id. ``near_edited`` and ``near_next`` are the likeness of the
+    document to its edited text and to the next document.
+    """
+    docs, order = winnowing.in_descending_order(read_table(spark, data_dir, "documents"))
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")),
+        F.substring(F.coalesce("next_text", "text"), F.lit(1), third),
+    )
+    values = winnowing.chosen_values
+    rows = (
+        docs.withColumn("next_text", F.lead("text").over(order))
+        .withColumn("n_chars", F.char_length("text").cast("long"))
+        .withColumn("edited", edited)
+        .select("doc_id", "key", "range", "extra", "text", "n_chars", "edited", values(F.col("text")).alias("own"))
+        .withColumn("next", F.lead("own").over(order))
+        .where("extra = 0")
+        .withColumn("changed", values(F.col("edited")))
+    )
+
+    def digest(fingerprint: str) -> Column:
+        return F.lpad(F.lower(F.hex(F.xxhash64(fingerprint))), 16, "0")
+
+    own = winnowing.chosen_hashes(F.col("own"))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        digest("own").alias("fingerprint"),
+        digest("changed").alias("edited_fingerprint"),
+        winnowing.likeness(own, winnowing.chosen_hashes(F.col("changed"))).alias("near_edited"),
+        winnowing.likeness(own, winnowing.chosen_hashes(F.coalesce("next", "own"))).alias("near_next"),
+    )

@@ -66,6 +66,7 @@ def word_features(text: str) -> np.ndarray:
 
 
 def fit_toxicity(
+    docs: DataFrame,
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
@@ -77,15 +78,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on at most ``max_toxic`` and ``max_unlabelled`` whole texts.
 
-    The texts are those whose ids have the smallest hashes, so a run repeats.
+    ``toxic`` and ``unlabelled`` hold ids of ``docs`` in ``id_col``. The texts
+    are those whose ids have the smallest hashes, so a run repeats.
     ``prior`` is the share of toxic texts in the corpus. Without toxic examples
     the model scores every text 0.
     """
-    spark = toxic.sparkSession
     parts = []
-    for docs, kind, most in ((toxic, 1, max_toxic), (unlabelled, 0, max_unlabelled)):
+    for marked, kind, most in ((toxic, 1, max_toxic), (unlabelled, 0, max_unlabelled)):
         order = F.xxhash64(id_col)
-        ids = docs.select(id_col).where(f"{id_col} is not null").distinct().orderBy(order, id_col).limit(most)
+        ids = marked.select(id_col).where(f"{id_col} is not null").distinct().orderBy(order, id_col).limit(most)
         chosen = docs.join(F.broadcast(ids), id_col, "left_semi")  # at most ``most`` ids
         marks = map_texts(
             chosen, id_col, text_col, "found array<int>", lambda: lambda t: (word_features(t).tolist(),)

@@ -21,7 +21,8 @@ def test_learns_from_toxic_and_unlabelled_texts(spark):
     mixed = [(1000 + i, invented(rng, i % 10 == 0)) for i in range(600)]
     fresh = [(5000 + i, invented(rng, i % 5 == 0)) for i in range(200)]
     schema = "doc_id long, text string"
-    model = fit_toxicity(spark.createDataFrame(toxic, schema), spark.createDataFrame(mixed, schema), 0.1)
+    docs = spark.createDataFrame(toxic + mixed, schema)
+    model = fit_toxicity(docs, docs.where("doc_id < 1000"), docs.where("doc_id >= 1000"), 0.1)
     odd = [(None, None), (1, ""), (1, "x" * 300_000)]
     got = score_toxicity(spark.createDataFrame(fresh + odd, schema), model).collect()
     assert len(got) == 203 and all(0 <= r.score <= 1 for r in got)
@@ -32,6 +33,6 @@ def test_learns_from_toxic_and_unlabelled_texts(spark):
 def test_without_examples_nothing_is_toxic(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
-    assert [r.score for r in score_toxicity(some, fit_toxicity(empty, some, 0.1)).collect()] == [0.0, 0.0]
-    assert fit_toxicity(some, empty, 0.1).score("a") > 0
-    assert score_toxicity(empty, fit_toxicity(empty, empty, 0.0)).collect() == []
+    assert [r.score for r in score_toxicity(some, fit_toxicity(some, empty, some, 0.1)).collect()] == [0.0, 0.0]
+    assert fit_toxicity(some, some, empty, 0.1).score("a") > 0
+    assert score_toxicity(empty, fit_toxicity(empty, empty, empty, 0.0)).collect() == []
