@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import secret_scan, simhash, toxicity, url_filter, winnowing
+from lakeloom.llm import decontamination, pieces, secret_scan, simhash, toxicity, url_filter, winnowing
 from lakeloom.sources.tables import read_table
 
 
@@ -128,3 +128,27 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         winnowing.likeness(own, winnowing.chosen_hashes(F.col("changed"))).alias("near_edited"),
         winnowing.likeness(own, winnowing.chosen_hashes(F.coalesce("next", "own"))).alias("near_next"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that repeat benchmark items, and which ones."""
+    return decontamination.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into vocabulary pieces and decode them again.
+
+    ``decoded_sha256`` is the hash of the decoded text, which equals the document's.
+    """
+    codec = pieces.load_codec()
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), codec)
+    encoded = encoded.select(F.struct("doc_id", "pieces").alias("encoded"), "pieces")
+    decoded = pieces.decode_pieces(encoded, codec, "encoded")
+    return decoded.select(
+        "encoded.doc_id",
+        F.size("encoded.pieces").alias("n_pieces"),
+        "encoded.pieces",
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
