@@ -94,3 +94,13 @@ def redact(text: str, spans: list[tuple[int, int, str]], mark: str = "[secret]")
             parts += [text[at:start], mark]
         at = max(at, end)
     return "".join([*parts, text[at:]])
+
+
+def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, text)`` for every row, with each secret replaced by a mark."""
+
+    def kernel():
+        scan = SecretScanner().spans
+        return lambda text: (redact(text, scan(text)),)
+
+    return map_texts(docs, id_col, text_col, "text string", kernel)

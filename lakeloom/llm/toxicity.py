@@ -122,20 +122,21 @@ def fit_toxicity(
 def minimize_pu_risk(
     toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05
 ) -> np.ndarray:
-    """Weights of a logistic classifier with the least non-negative risk (Adam steps)."""
+    """Weights of a linear classifier with the least non-negative risk (Adam steps).
+
+    The loss of a text is the sigmoid of its score's wrong side. It is bounded, so
+    a ``prior`` that is somewhat too high or low shifts clean texts' scores little.
+    """
+    n_rest = max(1, len(unlabelled))
     w = np.zeros(toxic.shape[1])
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z_toxic, z_rest = toxic @ w, unlabelled @ w
-        clean_risk = np.logaddexp(0, z_rest).sum() / max(1, len(z_rest))
-        clean_risk -= prior * np.logaddexp(0, z_toxic).mean()
-        clean_slope = _sigmoid(z_rest) @ unlabelled / max(1, len(z_rest))
-        clean_slope -= prior * (_sigmoid(z_toxic) @ toxic) / len(z_toxic)
-        if clean_risk >= 0:
-            slope = clean_slope + prior * ((_sigmoid(z_toxic) - 1) @ toxic) / len(z_toxic)
-        else:
-            slope = -clean_slope
-        slope = slope + 1e-4 * w
+        on_toxic, on_rest = _sigmoid(toxic @ w), _sigmoid(unlabelled @ w)
+        clean_risk = on_rest.sum() / n_rest - prior * on_toxic.mean()
+        toxic_slope = prior * ((on_toxic * (1 - on_toxic)) @ toxic) / len(toxic)
+        clean_slope = (on_rest * (1 - on_rest)) @ unlabelled / n_rest - toxic_slope
+        slope = clean_slope - toxic_slope if clean_risk >= 0 else -clean_slope
+        slope = slope + 1e-5 * w
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
