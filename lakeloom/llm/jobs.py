@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import decontamination, pieces, secret_scan, simhash, toxicity, url_filter, winnowing
+from lakeloom.llm import (
+    decontamination,
+    pieces,
+    repeated_strings,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+    winnowing,
+)
 from lakeloom.sources.tables import read_table
 
 
@@ -152,3 +161,16 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         "encoded.pieces",
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the bytes of 400-byte strings that occur elsewhere too."""
+    done = repeated_strings.remove_repeated_strings(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return done.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
