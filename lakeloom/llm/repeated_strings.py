@@ -17,7 +17,8 @@ Suffixes would be ordered to bring equal beginnings together; as only their firs
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.arrow import map_texts
@@ -79,7 +80,7 @@ def _pieces(hashes: ByteHashes, length: int) -> tuple[np.ndarray, ...]:
 
 def _reach(length: int) -> int:
     """Bytes after a phrase's end that tell whether it may be repeated."""
-    return length * 8 // 25
+    return length // 2
 
 
 def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
@@ -132,7 +133,7 @@ def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400)
         F.collect_list(F.struct("phrase", F.col("at.start").alias("start"), "more", (F.col("n") > 1).alias("settled"))).alias("asked")
     )
     asked = stored(asked, "open-phrases")
-    texts = _only_rows(keyed, asked).dropDuplicates(["row"]).join(asked, "row")
+    texts = keyed.where(_may_be_in(asked)).dropDuplicates(["row"]).join(asked, "row")
 
     def starts(hashes: ByteHashes, phrase) -> np.ndarray:
         places = np.arange(phrase["start"], phrase["start"] + phrase["more"] + 1)
@@ -146,14 +147,12 @@ def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400)
     strings = map_texts(
         texts.select("row", F.struct("text", "asked").alias("work")), "row", "work", form, lambda: lambda r: compared(r)
     )
-    strings = stored(
-        strings.select(F.inline("found")).select("phrase", "settled", F.posexplode("strings").alias("offset", "string")),
-        "open-strings",
+    strings = strings.select(F.inline("found")).select(
+        "phrase", F.when(F.col("settled"), 2).otherwise(1).alias("n"), F.posexplode("strings").alias("offset", "string")
     )
-    again = strings.groupBy("string").agg(F.sum(F.when(F.col("settled"), 2).otherwise(1)).alias("n")).where("n > 1")
     partly = (
-        strings.where("not settled")
-        .join(again, "string", "left_semi")
+        strings.withColumn("places", F.sum("n").over(Window.partitionBy("string")))
+        .where("n = 1 and places > 1")
         .groupBy("phrase")
         .agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
     )
@@ -170,17 +169,19 @@ def text_key(text_col: str):
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
-def _only_rows(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``keyed`` without most rows that ``wanted`` lacks, so that fewer texts are shuffled."""
-    known = keyed.sparkSession.sparkContext.broadcast(HashFilter.of(wanted.select("row").distinct(), "row"))
+def _may_be_in(wanted: DataFrame):
+    """A condition on ``row`` that holds for all rows of ``wanted`` and few others.
 
-    @F.pandas_udf("boolean")
-    def may_have(rows):
-        import pandas as pd
+    Texts that a join would drop are thus left out before they are shuffled.
+    """
+    hashes = HashFilter.of(wanted.select("row").distinct(), "row")
+    known = wanted.sparkSession.sparkContext.broadcast(hashes)
 
+    @F.pandas_udf("boolean")
+    def may_have(rows: pd.Series) -> pd.Series:
         return pd.Series(known.value.may_have(rows.to_numpy().astype(np.uint64)))
 
-    return keyed.where(may_have("row"))
+    return may_have("row")
 
 
 def remove_repeated_strings(
@@ -194,7 +195,10 @@ def remove_repeated_strings(
     """
     spans = removable_spans(docs, text_col, length)
     keyed = docs.select(F.col(id_col), text_key(text_col).alias("row"), F.col(text_col).alias("text"))
-    joined = keyed.join(spans, "row", "left").select(id_col, F.struct("text", "spans").alias("work"))
+    touched = _may_be_in(spans)
+    whole = keyed.where(~touched).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = keyed.where(touched).join(spans, "row", "left").unionByName(whole)
+    joined = joined.select(id_col, F.struct("text", "spans").alias("work"))
 
     def cut(row: dict) -> tuple:
         data, runs = (row["text"] or "").encode("utf-8", "replace"), []
