@@ -10,6 +10,7 @@ from lakeloom.llm import (
     pieces,
     repeated_strings,
     secret_scan,
+    shared_passages,
     simhash,
     toxicity,
     url_filter,
@@ -174,3 +175,8 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages that documents share with others, small edits included."""
+    return shared_passages.shared_passages(read_table(spark, data_dir, "documents"))
