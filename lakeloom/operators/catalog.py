@@ -53,6 +53,22 @@ def path_has_files(spark: SparkSession, location: str) -> bool:
     return len(fs.listStatus(hadoop_path)) > 0
 
 
+class NameInUse(ValueError):
+    """A catalog name already belongs to other files."""
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where the files of a catalog table are."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {check_identifier(name)}")
+    return described.where("col_name = 'Location'").select("data_type").first()[0]
+
+
+def _qualified(spark: SparkSession, location: str) -> str:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString()
+
+
 def declare_table(
     spark: SparkSession,
     name: str,
@@ -62,10 +78,14 @@ def declare_table(
 ) -> bool:
     """Declare an external Parquet table over ``location`` without writing data.
 
-    Does nothing and returns False when the table exists. The partition
-    columns must be in ``schema``; they move last in the table.
+    Does nothing and returns False when the table exists. A name that belongs
+    to files elsewhere is refused. The partition columns must be in ``schema``;
+    they move last in the table.
     """
     if table_exists(spark, name):
+        held = table_location(spark, name)
+        if _qualified(spark, held) != _qualified(spark, location):
+            raise NameInUse(f"{name} is the name of the files in {held}, not of {location}")
         return False
     parts = f" PARTITIONED BY ({', '.join(check_identifier(k) for k in keys)})" if keys else ""
     spark.sql(

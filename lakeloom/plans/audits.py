@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.functions.amounts import cents
 from lakeloom.functions.time_keys import day_key, epoch_micros_utc, minute_key
@@ -278,7 +279,9 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("verdict")
         .parquet(root)
     )
-    quarantined = spark.read.parquet(f"{root}/verdict=quarantine")
+    fields = [checked.schema[c] for c in [*LANDED_ROW_COLUMNS, "reason"]]
+    schema = T.StructType([*fields, T.StructField("verdict", T.StringType())])
+    quarantined = spark.read.schema(schema).parquet(root).where("verdict = 'quarantine'")
     return quarantined.dropDuplicates(["object_id", "i"]).select("object_id", "i", "load_id", "reason")
 
 

@@ -10,7 +10,6 @@ reading from these folders.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,20 +20,12 @@ _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Read from the session's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a private folder of its own; a cluster session
-    without it is refused, because a machine-local folder is not shared by the
-    executors.
+    Read from the session's ``spark.checkpoint.dir``; where that is unset, a
+    folder in the session's warehouse, which all executors share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="lakeloom-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -16,6 +16,7 @@ from lakeloom.functions import (
     is_quadkey,
     minute_key,
 )
+from lakeloom.functions import validation
 from lakeloom.operators.generate import sample_batch
 
 
@@ -110,3 +111,9 @@ def test_keys_of_early_and_late_years(spark):
 def test_day_key_rule_knows_the_calendar(spark):
     df = spark.createDataFrame([("2024-02-29",), ("2025-02-29",), ("2025-04-31",), ("2025-00-10",), ("0000-01-01",)], "d string")  # year 0 is 1 BC, a valid proleptic date
     assert [r[0] for r in df.select(is_day_key("d")).collect()] == [True, False, False, False, True]
+
+
+def test_a_trailing_newline_is_not_valid(spark):
+    row = spark.createDataFrame([("abcde\n", "09-05\n", "2025-01-01\n", "0" * 16 + "\n")], "t string, m string, d string, q string")
+    rules = [validation.is_five_letters("t"), validation.is_minute_key("m"), validation.is_day_key("d"), validation.is_quadkey("q")]
+    assert list(row.select(*rules).first()) == [False] * 4
