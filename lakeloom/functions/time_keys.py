@@ -43,6 +43,14 @@ def with_time_keys(
     return df.withColumn(day_col, day_key(ts_col)).withColumn(minute_col, minute_key(ts_col))
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """The UTC wall-clock time (``timestamp_ntz``) of an instant, in any session zone."""
+    seconds = F.unix_micros(_col(instant)).cast("decimal(18,0)") / F.lit(1_000_000)
+    zero = F.lit(0)
+    since = F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def epoch_micros_utc(ts_ntz: Column | str) -> Column:
     """Microseconds since the epoch of a wall-clock timestamp read as UTC.
 

@@ -7,7 +7,8 @@ built from unchecked text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -103,9 +104,12 @@ def repair_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
-def add_partitions(spark: SparkSession, name: str, keys: Sequence[str], values, chunk: int = 200) -> None:
+def add_partitions(
+    spark: SparkSession, name: str, keys: Sequence[str], values: Iterable, chunk: int = 200
+) -> None:
     """Register partitions, given as rows (or dicts) of key values, with
     ``ALTER TABLE ... ADD IF NOT EXISTS PARTITION``; existing ones are kept.
+    At most ``chunk`` of them are held at a time.
 
     An empty or null key is the default partition (null), as a partitioned
     write stores it. Locations follow the table's ``key=value`` layout.
@@ -114,13 +118,9 @@ def add_partitions(spark: SparkSession, name: str, keys: Sequence[str], values,
     def literal(value) -> str:
         return "NULL" if value is None or value == "" else sql_string(str(value))
 
-    specs = [
-        "PARTITION (" + ", ".join(f"`{k}` = {literal(row[k])}" for k in keys) + ")" for row in values
-    ]
-    for start in range(0, len(specs), chunk):
-        spark.sql(
-            f"ALTER TABLE {check_identifier(name)} ADD IF NOT EXISTS {' '.join(specs[start:start + chunk])}"
-        )
+    specs = ("PARTITION (" + ", ".join(f"`{k}` = {literal(row[k])}" for k in keys) + ")" for row in values)
+    while some := list(islice(specs, chunk)):
+        spark.sql(f"ALTER TABLE {check_identifier(name)} ADD IF NOT EXISTS {' '.join(some)}")
 
 
 def register_dataset(
@@ -185,6 +185,15 @@ def append_table(df: DataFrame, name: str) -> None:
     writer.saveAsTable(name)
 
 
+def create_or_append(
+    df: DataFrame, name: str, location: str, keys: Sequence[str] = PARTITION_KEYS
+) -> None:
+    """Append ``df`` to the catalog table ``name``, declaring it at ``location`` if absent."""
+    if not table_exists(df.sparkSession, name):
+        declare_table(df.sparkSession, name, df.schema, location, keys)
+    append_table(df, name)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Every column of a catalog table, read by name (registered partitions only)."""
     return spark.table(check_identifier(name))

@@ -16,6 +16,27 @@ from pyspark.sql import functions as F
 
 from lakeloom.workspace import shared_root
 
+
+def with_ancestors(nodes: DataFrame, marked: DataFrame) -> DataFrame:
+    """The nodes (``node``) of ``marked`` and all that their parent links lead to.
+
+    ``nodes(node, parent)`` has one row per node. Each round doubles the distance
+    that the links span, so a chain of depth d takes about log2(d) rounds.
+    """
+    shared_root(nodes.sparkSession)
+    links = nodes.where("parent is not null").select("node", "parent").checkpoint()
+    found = marked.select("node").distinct().checkpoint()
+    while not links.isEmpty():
+        size = found.count()
+        above = found.join(links, "node").select(F.col("parent").alias("node"))
+        found = found.union(above).distinct().checkpoint()
+        if found.count() == size:  # nothing above at this distance, hence none further up
+            break
+        further = links.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        links = links.join(further, "parent").select("node", F.col("next").alias("parent")).checkpoint()
+    return found
+
+
 ACTIVE, DONE, CYCLE = "active", "done", "cycle"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.amounts import cents
@@ -18,10 +18,13 @@ def blank_keys_as_null(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> D
     return df
 
 
-def partition_summary(df: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
+def partition_summary(
+    df: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = PARTITION_KEYS, more: Sequence[Column] = ()
+) -> DataFrame:
     """One row per ``(*by, *keys)``: ``n_rows`` (repeats included), ``sum_i``,
     and ``sum_cents``, the sum of ``round(random_float * 100)`` as integers
-    (nulls ignored; null when a group has none). Nulls form one group.
+    (nulls ignored; null when a group has none), and the aggregates ``more``.
+    Nulls form one group.
 
     Partial aggregation runs before the shuffle, so a hot partition costs one
     row per task, not its row count, in the exchange.
@@ -30,4 +33,5 @@ def partition_summary(df: DataFrame, by: Sequence[str] = (), keys: Sequence[str]
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("i").cast("bigint").alias("sum_i"),
         F.sum(cents("random_float")).cast("bigint").alias("sum_cents"),
+        *more,
     )

@@ -22,7 +22,8 @@ from lakeloom.functions.validation import (
     is_minute_key,
     is_quadkey,
 )
-from lakeloom.plans.common import distinct_objects, freeze, landed_rows, loads
+from lakeloom.operators.joins import measured_broadcast
+from lakeloom.plans.common import distinct_objects, landed_rows, loads
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, PARTITION_KEYS, read_table
 from lakeloom.workspace import run_folder
 
@@ -257,19 +258,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = landed_rows(spark, data_dir)
     folder = run_folder(spark, "quarantine_bad_rows")
-    # Load ids without a load record: distinct ids of the big table (partial
-    # aggregation first) minus the loads. The set is written first, so the
-    # planner sees its real size: when small it is broadcast and the landed
-    # rows are never shuffled by their skewed load id; when large the join
-    # falls back to a sort-merge join.
-    unknown = freeze(
-        rows.select("load_id").distinct()
-        .join(loads(spark, data_dir).select("load_id"), "load_id", "left_anti")
-        .withColumn("unknown_load", F.lit(True)),
-        f"{folder}/unknown_loads",
-    )
-    checked = rows.join(unknown, "load_id", "left").withColumn(
-        "reason", _quarantine_reason(~F.coalesce(F.col("unknown_load"), F.lit(False)))
+    # The loads are measured and broadcast when small, so that landed rows are
+    # not shuffled by their skewed load id.
+    known = loads(spark, data_dir).select("load_id").distinct().withColumn("known_load", F.lit(True))
+    checked = rows.join(measured_broadcast(known), "load_id", "left").withColumn(
+        "reason", _quarantine_reason(F.col("known_load").isNotNull())
     )
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     root = f"{folder}/validated"

@@ -259,9 +259,8 @@ def catalog_table_load(
     database = database or unique_name("plain")
     catalog.create_database(spark, database, f"{folder}/{database}.db")
     name = f"{database}.{table}"
-    catalog.declare_table(spark, name, LANDED_ROW_SCHEMA, f"{folder}/{table}")
     plain = rows_of_loads(
         landed_rows(spark, data_dir), loads(spark, data_dir).filter(F.col("transport") == "s3")
     )
-    catalog.append_table(plain, name)
+    catalog.create_or_append(plain, name, f"{folder}/{table}")
     return partition_summary(catalog.scan_table(spark, name))
