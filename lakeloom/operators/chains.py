@@ -11,6 +11,8 @@ lost executor costs one round, not the whole walk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,56 @@ def with_ancestors(nodes: DataFrame, marked: DataFrame) -> DataFrame:
     return found
 
 
+def cut_cycles(nodes: DataFrame) -> DataFrame:
+    """``(node, parent, ring)``: the same links, with every cycle made a tree.
+
+    The nodes of a cycle get its smallest node as ``ring`` and parent; that node
+    gets no parent. All other nodes keep their parent and have no ``ring``.
+    """
+    shared_root(nodes.sparkSession)
+    span, n_nodes = 1, nodes.count()
+    links = nodes.where("parent is not null")
+    links = links.select("node", F.col("parent").alias("far"), F.least("node", "parent").alias("low")).checkpoint()
+    while span < n_nodes and not links.isEmpty():
+        further = links.select(F.col("node").alias("far"), F.col("far").alias("next"), F.col("low").alias("next_low"))
+        links = links.join(further, "far").select(
+            "node", F.col("next").alias("far"), F.least("low", "next_low").alias("low")
+        ).checkpoint()
+        span *= 2
+    # A walk of more steps than there are nodes ends on a cycle and has been round it.
+    on_cycle = links.select(F.col("far").alias("node")).distinct()
+    rings = links.join(on_cycle, "node").select("node", F.col("low").alias("ring"))
+    parent = F.when(F.col("ring").isNull(), F.col("parent")).when(F.col("ring") != F.col("node"), F.col("ring"))
+    return nodes.join(rings, "node", "left").select("node", parent.alias("parent"), "ring")
+
+
+def totals_to_root(
+    nodes: DataFrame, own: DataFrame, by: str, totals: dict[str, Callable[[str], Column]]
+) -> DataFrame:
+    """For every node and value of ``by``: the totals over the node and all above it.
+
+    ``nodes(node, parent)`` has one row per node; ``own`` has ``node``, ``by`` and
+    the columns of ``totals``, which maps each to its aggregate function. Every
+    node above counts once, also where the links go round in a cycle. Each round
+    doubles the distance covered, so a chain of depth d takes about log2(d) rounds.
+    """
+    tree = cut_cycles(nodes).checkpoint()
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", by).agg(*(f(c).alias(c) for c, f in totals.items())).checkpoint()
+
+    columns = [by, *totals]
+    held = own.join(tree.where("ring is not null").select("node", "ring"), "node", "left")
+    sums = added(held.select(F.coalesce("ring", "node").alias("node"), *columns))
+    links = tree.where("parent is not null").select("node", "parent").checkpoint()
+    while not links.isEmpty():
+        above = links.join(sums.withColumnRenamed("node", "parent"), "parent").select("node", *columns)
+        sums = added(sums.select("node", *columns).union(above))
+        further = links.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        links = links.join(further, "parent").select("node", F.col("next").alias("parent")).checkpoint()
+    return sums
+
+
 ACTIVE, DONE, CYCLE = "active", "done", "cycle"
 
 

@@ -3,7 +3,7 @@ what each commit froze, and what each branch's workspace holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.amounts import cents
@@ -139,27 +139,87 @@ def resolve_sources(branches: DataFrame) -> DataFrame:
     ``source_branch`` exactly, created strictly before the branch and not
     deleted by then; the latest created wins. Returns ``branch_id``,
     ``created_at``, ``source_branch`` and ``source_branch_id`` (null when no
-    such branch exists). The join is on (repository, name), so each branch
-    meets only the few rows carrying its source's name.
+    such branch exists).
+
+    An as-of join finds the latest earlier bearer of the name. Only where that
+    one was deleted already are older bearers looked at, and of these only the
+    ones that were still alive when the name was given again.
     """
-    b = branches.select("branch_id", "repo_id", "source_branch", "created_at")
-    s = branches.select(
-        F.col("branch_id").alias("s_id"),
-        F.col("repo_id").alias("s_repo"),
-        F.col("branch_name").alias("s_name"),
-        F.col("created_at").alias("s_created"),
-        F.col("deleted_at").alias("s_deleted"),
+
+    def full_name(name: str) -> Column:
+        known = F.col("repo_id").isNotNull() & F.col(name).isNotNull()
+        return F.when(known, F.struct("repo_id", F.col(name).alias("name")))
+
+    bearers = branches.select(
+        full_name("branch_name").alias("name"),
+        F.col("branch_id").alias("bearer"),
+        F.col("created_at").alias("since"),
+        F.col("deleted_at").alias("until"),
+    )
+    wanted = branches.select(
+        "branch_id",
+        "created_at",
+        "source_branch",
+        full_name("source_branch").alias("wanted"),
+        (F.col("created_at") - F.expr("interval 1 microsecond")).alias("before"),
+    )
+    latest = asof_join(
+        wanted,
+        bearers,
+        query_key="wanted",
+        query_time="before",
+        event_key="name",
+        event_time="since",
+        tie_break=["bearer"],
+        values=["bearer", "until"],
     )
-    condition = (
-        (s["s_repo"] == b["repo_id"])
-        & (s["s_name"] == b["source_branch"])
-        & (s["s_id"] != b["branch_id"])
-        & (s["s_created"] < b["created_at"])
-        & (s["s_deleted"].isNull() | (s["s_deleted"] > b["created_at"]))
+    alive = F.col("until").isNull() | (F.col("until") > F.col("created_at"))
+    latest = latest.select(
+        "branch_id", "created_at", "source_branch", "wanted", F.when(alive, F.col("bearer")).alias("nearest")
     )
-    candidates = b.join(s, condition, "left")
-    return candidates.groupBy("branch_id", "created_at", "source_branch").agg(
-        F.max_by("s_id", F.struct("s_created", "s_id")).alias("source_branch_id")
+    by_age = Window.partitionBy("name").orderBy("since", "bearer")
+    outliving = bearers.withColumn("again", F.lead("since").over(by_age)).where(
+        "again is not null and (until is null or until > again)"
+    )
+    older = (
+        F.col("nearest").isNull()
+        & (F.col("wanted") == F.col("name"))
+        & (F.col("since") < F.col("created_at"))
+        & alive
+    )
+    return (
+        latest.join(outliving, older, "left")
+        .groupBy("branch_id", "created_at", "source_branch", "nearest")
+        .agg(F.max_by("bearer", F.struct("since", "bearer")).alias("older"))
+        .select("branch_id", "created_at", "source_branch", F.coalesce("nearest", "older").alias("source_branch_id"))
+    )
+
+
+def loads_with_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``load_id``, ``dataset``, ``finished_at`` and ``commit_id`` of every committed load.
+
+    A finished load belongs to the first commit on its branch at or after its
+    finish time (a forward as-of join, with no load-commit pairs formed).
+    """
+    return asof_join(
+        loads(spark, data_dir).select("load_id", "dataset", "branch_id", "finished_at"),
+        distinct_commits(spark, data_dir).select(F.col("branch_id").alias("c_branch"), "committed_at", "commit_id"),
+        query_key="branch_id",
+        query_time="finished_at",
+        event_key="c_branch",
+        event_time="committed_at",
+        tie_break=["commit_id"],
+        values=["commit_id"],
+        direction="forward",
+    ).where("commit_id is not null").select("load_id", "dataset", "finished_at", "commit_id")
+
+
+def commits_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(node, parent)`` per commit; a parent that is not in the table counts as none."""
+    commits = distinct_commits(spark, data_dir).select("commit_id", "parent_id")
+    known = commits.select(F.col("commit_id").alias("known_id"))
+    return commits.join(known, commits["parent_id"] == known["known_id"], "left").select(
+        F.col("commit_id").alias("node"), F.col("known_id").alias("parent")
     )
 
 
@@ -215,24 +275,9 @@ def branch_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commit with the loads it first froze on its branch and their rows.
-
-    A finished load belongs to the first commit on its branch at or after its
-    finish time (a forward as-of join, with no load-commit pairs formed).
-    """
+    """Each commit with the loads it first froze on its branch and their rows."""
     commits = distinct_commits(spark, data_dir)
-    finished = loads(spark, data_dir).select("load_id", "branch_id", "finished_at")
-    owners = asof_join(
-        finished,
-        commits.select(F.col("branch_id").alias("c_branch"), "committed_at", "commit_id"),
-        query_key="branch_id",
-        query_time="finished_at",
-        event_key="c_branch",
-        event_time="committed_at",
-        tie_break=["commit_id"],
-        values=["commit_id"],
-        direction="forward",
-    ).filter(F.col("commit_id").isNotNull())
+    owners = loads_with_commit(spark, data_dir)
     per_commit = (
         owners.join(_rows_per_load(spark, data_dir), "load_id", "left")
         .groupBy("commit_id")
@@ -330,12 +375,7 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commit's depth in history and root commit, following parents until
     a null parent or one missing from the table; null for walks into a cycle."""
-    commits = distinct_commits(spark, data_dir).select("commit_id", "parent_id")
-    known = commits.select(F.col("commit_id").alias("known_id"))
-    nodes = commits.join(known, commits["parent_id"] == known["known_id"], "left").select(
-        F.col("commit_id").alias("node"), F.col("known_id").alias("parent")
-    )
-    walked = walk_to_root(nodes)
+    walked = walk_to_root(commits_with_parent(spark, data_dir))
     return walked.select(
         F.col("node").alias("commit_id"),
         F.col("steps").alias("depth"),
