@@ -248,13 +248,12 @@ def _quarantine_reason(known_load: F.Column) -> F.Column:
     )
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate landed rows; write valid rows to a clean table and failing rows,
-    with the first failed rule as reason, to a quarantine table.
+def validated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed rows as a clean and a quarantine table, and read both.
 
     Both tables come from one pass: the verdict is a partition column of a
     single write, so ``verdict=clean`` and ``verdict=quarantine`` are the two
-    tables. Returns the quarantine, one row per stored row ``(object_id, i)``.
+    tables. ``reason`` is the first rule that a row fails.
     """
     rows = landed_rows(spark, data_dir)
     folder = run_folder(spark, "quarantine_bad_rows")
@@ -274,7 +273,13 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = [checked.schema[c] for c in [*LANDED_ROW_COLUMNS, "reason"]]
     schema = T.StructType([*fields, T.StructField("verdict", T.StringType())])
-    quarantined = spark.read.schema(schema).parquet(root).where("verdict = 'quarantine'")
+    return spark.read.schema(schema).parquet(root)
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the landed rows into a clean and a quarantine table; return the
+    quarantine, one row per stored row ``(object_id, i)``, with the reason."""
+    quarantined = validated_rows(spark, data_dir).where("verdict = 'quarantine'")
     return quarantined.dropDuplicates(["object_id", "i"]).select("object_id", "i", "load_id", "reason")
 
 
