@@ -11,6 +11,7 @@ random secrets add almost their full information.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -39,6 +40,23 @@ REACH = 48  # characters between a sensitive word and a candidate
 AROUND = 256  # characters of surrounding text that the candidate is compared with
 
 
+def surroundings(text: str, start: int, end: int, near: list[tuple[int, int]]) -> str:
+    """The text around a candidate, without its other uses after a sensitive word.
+
+    ``near`` has the bounds of all strings after sensitive words, in order. A
+    secret that is used twice is still new to the rest of the text; a string that
+    also stands elsewhere is an identifier.
+    """
+    low, high = max(0, start - AROUND), end + AROUND
+    core = text[start:end].strip("+/_=-")
+    parts, at = [], low
+    for s, e in near[max(0, bisect_left(near, (low, 0)) - 1) : bisect_left(near, (high, 0))]:
+        if s == start or (core and text.find(core, s, e) >= 0):
+            parts.append(text[at : max(at, s)])
+            at = max(at, e)
+    return "".join([*parts, text[at:high]])
+
+
 class SecretScanner:
     """Finds secrets in one text at a time; each task makes its own."""
 
@@ -58,16 +76,17 @@ class SecretScanner:
         found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
         found += [(*m.span(), "hex") for m in _LONG_HEX.finditer(text)]
-        known, tried = list(found), 0
+        known, tried, near = list(found), 0, []
         for word in _SENSITIVE.finditer(text):
             for m in _CANDIDATE.finditer(text, max(word.end(), tried)):
                 if m.start() - word.end() > REACH:
                     break
                 tried = m.end()
-                covered = any(s < m.end() and m.start() < e for s, e, _ in known)
-                around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
-                if not covered and self.novelty(around, m[0]) >= self.least:
-                    found.append((*m.span(), "novel"))
+                near.append(m.span())
+        for start, end in near:
+            covered = any(s < end and start < e for s, e, _ in known)
+            if not covered and self.novelty(surroundings(text, start, end, near), text[start:end]) >= self.least:
+                found.append((start, end, "novel"))
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
