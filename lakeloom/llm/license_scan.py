@@ -1,9 +1,10 @@
 """Licences of files, from their own notices or the nearest directory above.
 
-Each line of a file is compared with licence notices by the cosine of their
-TF-IDF vectors; the weights come from all files. A file without a notice of its
-own takes the licence of the nearest directory above it that holds a licence
-file (``LICENSE``, ``COPYING`` and the like).
+Lines of a file, alone and joined with those after them, are compared with file
+headers, titles and opening sentences of licences by the cosine of their TF-IDF
+vectors; the weights come from all files. A file without a notice of its own
+takes the licence of the nearest directory above it that holds a licence file
+(``LICENSE``, ``COPYING`` and the like).
 """
 
 from __future__ import annotations
@@ -18,17 +19,58 @@ from pyspark.sql import functions as F
 from lakeloom.llm.arrow import map_texts
 from lakeloom.llm.storage import stored
 
-# Usual notices by SPDX licence identifier.
+_GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    "General Public License as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version."
+)
+_GNU_ONLY = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}"
+    "General Public License version {} as published by the Free Software Foundation."
+)
+
+# Usual notices by SPDX licence identifier. A licence's full text is known by its title or first sentence.
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
+    "GPL-3.0-only": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        _GNU_ONLY.format("program", "", "3"),
+    ],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "GPL-2.0-only": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_ONLY.format("program", "", "2")],
+    "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU_ONLY.format("library", "Lesser ", "2.1")],
+    "LGPL-3.0-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU_ONLY.format("library", "Lesser ", "3")],
+    "AGPL-3.0-only": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU_ONLY.format("program", "Affero ", "3")],
+    "GPL-2.0-or-later": [_GNU_HEADER.format("program", "", "2")],
+    "GPL-3.0-or-later": [_GNU_HEADER.format("program", "", "3")],
+    "LGPL-2.1-or-later": [_GNU_HEADER.format("library", "Lesser ", "2.1")],
+    "LGPL-3.0-or-later": [_GNU_HEADER.format("library", "Lesser ", "3")],
+    "AGPL-3.0-or-later": [_GNU_HEADER.format("program", "Affero ", "3")],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "GPL-1.0-only": ["GNU GENERAL PUBLIC LICENSE Version 1, February 1989"],
+    "LGPL-2.0-only": ["GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-1.0-or-later": [_GNU_HEADER.format("program", "", "1")],
+    "LGPL-2.0-or-later": [_GNU_HEADER.format("library", "Library ", "2")],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
 }
+# The two BSD licences begin alike; only the longer one forbids the use of names.
+_BSD_CONDITIONS = re.compile(r"(?i)redistributions\W+in\W+binary\W+form\W+must\W+reproduce")
+_BSD_NAMES = re.compile(r"(?i)endorse\W+or\W+promote")
+# Words of files that state terms, known or not.
+TERMS = r"(?i)licen[cs]|lizenz|copyright|\u00a9|permission|permitted|all rights|public domain"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][a-z0-9.-]*)?$"
 _WORD = re.compile(r"\w+")
 
@@ -50,27 +92,40 @@ class NoticeIndex:
         for i, (_, known) in enumerate(self.notices):
             for word in known:
                 self.found_by[word].append(i)
+        self.longest = 2 * max(len(known) for _, known in self.notices)
         self.norms = [math.sqrt(sum(self.weights[w] ** 2 for w in known)) for _, known in self.notices]
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The licence whose notice is most like a line of the text, and their cosine.
+        """The licence whose notice is most like lines of the text, and their cosine.
 
         Equal cosines go to the licence that ``NOTICES`` lists first.
         """
-        top = (0.0, 0)
+        top, open_windows = (0.0, 0), []
         for line in text.splitlines():
             words = terms(line)
-            known = words & self.weights.keys()
+            if not words:
+                continue
             # Other words weigh the most, so with fewer known ones no cosine can reach the least.
-            if not known or len(known) < self.least**2 * len(words):
+            if len(words & self.weights.keys()) < self.least**2 * len(words):
+                open_windows = []
                 continue
-            shared = defaultdict(float)
-            for word in known:
-                for i in self.found_by[word]:
-                    shared[i] += self.weights[word] ** 2
-            norm = math.sqrt(sum(self.weights[w] ** 2 for w in known) + (len(words) - len(known)) * self.rare**2)
-            top = max(top, max((s / norm / self.norms[i], -i) for i, s in shared.items()))
-        return (self.notices[-top[1]][0], top[0]) if top[0] >= self.least else (None, top[0])
+            joined = {words, *(w | words for w in open_windows)}
+            open_windows = [w for w in joined if len(w) <= self.longest]
+            top = max([top, *(self.likeness(w) for w in open_windows)])
+        name = self.notices[-top[1]][0] if top[0] >= self.least else None
+        if name == "BSD-3-Clause" and _BSD_CONDITIONS.search(text) and not _BSD_NAMES.search(text):
+            name = "BSD-2-Clause"
+        return name, top[0]
+
+    def likeness(self, words: frozenset[str]) -> tuple[float, int]:
+        """The best cosine of a notice with ``words``, and the notice's negative number."""
+        known = words & self.weights.keys()
+        shared = defaultdict(float)
+        for word in known:
+            for i in self.found_by[word]:
+                shared[i] += self.weights[word] ** 2
+        norm = math.sqrt(sum(self.weights[w] ** 2 for w in known) + (len(words) - len(known)) * self.rare**2)
+        return max(((round(s / norm / self.norms[i], 12), -i) for i, s in shared.items()), default=(0.0, 0))
 
 
 def scan_licenses(
@@ -78,24 +133,28 @@ def scan_licenses(
 ) -> DataFrame:
     """``(path_col, license, likeness, inherited_from)`` for every row of ``files``.
 
-    ``likeness`` is the cosine of the best line. ``inherited_from`` is the directory
+    ``likeness`` is the cosine of the best lines. ``inherited_from`` is the directory
     whose licence file decides (empty for the top), null for a licence of the
     file's own. Without either, and for null paths without a notice, ``license`` is
-    null. Of several licence files in a directory the first by name counts.
+    null. Of several licence files in a directory the first by name with a known
+    licence counts. A directory whose licence files all state unknown terms takes no
+    licence from above: ``license`` is null there and ``inherited_from`` names it.
     """
     words = frozenset().union(*(terms(t) for texts in NOTICES.values() for t in texts))
     present = map_texts(files, path_col, text_col, "words array<string>", lambda: lambda t: (list(terms(t) & words),))
     counts = present.select(F.explode(F.concat("words", F.array(F.lit("")))).alias("word")).groupBy("word").count()
     files_with = {r["word"]: r["count"] for r in counts.collect()}  # one row for each notice word
     index = NoticeIndex(files_with.pop("", 0), files_with, least)
-    own = map_texts(files, path_col, text_col, "license string, likeness double", lambda: index.best)
+    states = re.compile(TERMS)
+    form = "license string, likeness double, states_terms boolean"
+    own = map_texts(files, path_col, text_col, form, lambda: lambda t: (*index.best(t), bool(states.search(t))))
     own = own.withColumnRenamed(path_col, "path").withColumns(
         {"folder": F.regexp_replace("path", "/?[^/]*$", ""), "name": F.regexp_extract("path", "[^/]*$", 0)}
     )
     own = stored(own, "file-licenses")
 
-    first = F.min(F.struct("name", "license")).alias("first")
-    holders = own.where(F.col("name").rlike(LICENSE_FILE) & F.col("license").isNotNull()).groupBy("folder").agg(first)
+    first = F.min(F.struct(F.col("license").isNull().alias("unknown"), "name", "license")).alias("first")
+    holders = own.where(F.col("name").rlike(LICENSE_FILE) & (F.col("license").isNotNull() | F.col("states_terms"))).groupBy("folder").agg(first)
     folders = own.where("license is null and folder is not null").select("folder").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
