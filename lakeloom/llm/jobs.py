@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm import (
     decontamination,
+    filter_audit,
     pieces,
     repeated_strings,
     secret_scan,
@@ -16,6 +17,7 @@ from lakeloom.llm import (
     url_filter,
     winnowing,
 )
+from lakeloom.llm.arrow import map_texts
 from lakeloom.sources.tables import read_table
 
 
@@ -180,3 +182,32 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the passages that documents share with others, small edits included."""
     return shared_passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit five text filters over all documents, per language and order of applying them.
+
+    Four look at the text alone; the fifth removes all but the first copy of a text.
+    A document without a language belongs to the part with the empty name, and one
+    without labels is neither good nor toxic.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    whole = docs.select(
+        F.struct(
+            "doc_id",
+            F.coalesce("lang", F.lit("")).alias("part"),
+            F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"),
+        ).alias("doc"),
+        "text",
+    )
+    failed = map_texts(whole, "doc", "text", "failed int", lambda: lambda t: (filter_audit.failed_text_filters(t),))
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("quality"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    judged = failed.join(labels, F.col("doc.doc_id") == F.col("labelled"), "left").select(
+        "doc.*",
+        "failed",
+        F.coalesce("quality", F.lit(0)).alias("good"),
+        F.coalesce("toxic", F.lit(0)).alias("toxic"),
+    )
+    return filter_audit.audit_filters(filter_audit.failure_counts(judged))
