@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm import (
     decontamination,
     filter_audit,
+    near_vectors,
     pieces,
     repeated_strings,
     secret_scan,
@@ -211,3 +212,12 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("toxic", F.lit(0)).alias("toxic"),
     )
     return filter_audit.audit_filters(filter_audit.failure_counts(judged))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings with the same label whose cosine is 0.93 or more.
+
+    ``kept`` marks the vector with the smallest id of each group.
+    """
+    found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
