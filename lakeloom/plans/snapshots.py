@@ -33,8 +33,9 @@ GROUP BY w.start, owner.dataset
 def commit_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and bytes that each commit holds per dataset, inherited ones included.
 
-    Fails if a commit holds a load that finished after the commit was made: then
-    a later load changed what had been frozen.
+    Fails if a load finished after the commit it belongs to was made: then a later
+    load changed what had been frozen. Commits may be each other's parents; each
+    counts once.
     """
     rows = landed_rows(spark, data_dir).groupBy("object_id").agg(F.count("*").alias("n_rows"))
     files = distinct_objects(spark, data_dir).select("object_id", "load_id", "size_bytes")
@@ -49,11 +50,10 @@ def commit_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("finished_at").alias("last_load"),
         )
     )
-    totals = {"n_files": F.sum, "n_rows": F.sum, "total_bytes": F.sum, "last_load": F.max}
-    held = totals_to_root(commits_with_parent(spark, data_dir), own, "dataset", totals)
-    held = held.withColumnRenamed("node", "commit_id")
-    changed = held.join(distinct_commits(spark, data_dir), "commit_id").where("last_load > committed_at")
+    changed = own.join(distinct_commits(spark, data_dir), F.col("node") == F.col("commit_id")).where("last_load > committed_at")
     examples = [r.commit_id for r in changed.select("commit_id").limit(5).collect()]
     if examples:
         raise CheckFailed(f"later loads changed the commits {examples}")
-    return held.drop("last_load")
+    totals = {"n_files": F.sum, "n_rows": F.sum, "total_bytes": F.sum}
+    held = totals_to_root(commits_with_parent(spark, data_dir), own.drop("last_load"), "dataset", totals)
+    return held.withColumnRenamed("node", "commit_id")

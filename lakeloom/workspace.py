@@ -21,16 +21,26 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Read from the session's ``spark.checkpoint.dir``; where that is unset, a
-    folder in the session's warehouse, which all executors share too.
+    folder in the session's warehouse. On a cluster a warehouse on a local disk
+    is refused, as executors do not see each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if needs_shared_folder(spark.sparkContext.master, warehouse):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{warehouse}/_runs"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def needs_shared_folder(master: str, warehouse: str) -> bool:
+    """Whether a session with this master must not keep shared files in ``warehouse``."""
+    scheme = warehouse.split(":", 1)[0] if ":" in warehouse else "file"
+    return not re.match(r"local(\[|$)", master) and scheme == "file"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_root(spark)}/lakeloom-runs/{job}-{uuid.uuid4().hex[:12]}"

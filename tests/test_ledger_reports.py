@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
-from lakeloom.operators.checks import CheckFailed
 from lakeloom.plans import ledger_reports, snapshots
 
 SCHEMAS = {
@@ -85,10 +82,12 @@ def test_commits_in_a_cycle_count_once(spark, scratch):
     assert result(snapshots.commit_snapshot_files(spark, data_dir)) == [*held, ("e", "x", 3, 3, 12)]
 
 
-def test_a_commit_changed_by_a_later_load_is_an_error(spark, scratch):
-    commits = [("a", 1, "b", day(2)), ("b", 1, None, day(4))]
-    with pytest.raises(CheckFailed):
-        snapshots.commit_snapshot_files(spark, lake(spark, scratch, **small_ledger(day(2), commits=commits)))
+def test_parents_made_later_count_too(spark, scratch):
+    commits = [("a", 1, "b", day(2)), ("b", 1, "a", day(4))]  # each is the other's parent
+    loads = [(1, 1, "x", day(1)), (2, 1, "x", day(3))]
+    objects = [(10, 1, 5), (20, 2, 7)]
+    data_dir = lake(spark, scratch, commits=commits, loads=loads, objects=objects, landed_rows=[])
+    assert result(snapshots.commit_snapshot_files(spark, data_dir)) == [("a", "x", 2, 0, 12), ("b", "x", 2, 0, 12)]
 
 
 def test_an_empty_ledger_has_no_snapshots(spark, scratch):

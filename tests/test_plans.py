@@ -99,3 +99,27 @@ def test_measured_broadcast_checks_the_size(spark):
     assert "BroadcastHashJoin" in _plan(joined)
     kept = measured_broadcast(big, 100)
     assert "ResolvedHint" not in kept._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_second_load_onto_the_same_branch_fails_and_changes_nothing(spark, data_root, scratch):
+    from lakeloom.operators.versions import Repository, VersioningError
+    from lakeloom.plans.branch_jobs import PUBLISHED_DATASET, branch_load_publish
+    from lakeloom.workspace import unique_name
+
+    target = {"root": f"{scratch}/repo", "branch": "nightly", "database": unique_name("nightly")}
+    branch_load_publish(spark, f"{data_root}/sf0.001", **target)
+    repo = Repository(spark, target["root"])
+    before = repo.file_inventory("nightly", PUBLISHED_DATASET).collect()
+    assert before and all("/on_branch=nightly/" in f.file_path for f in before)
+    with pytest.raises(VersioningError):
+        branch_load_publish(spark, f"{data_root}/sf0.001", **target)
+    assert sorted(repo.file_inventory("nightly", PUBLISHED_DATASET).collect()) == sorted(before)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from lakeloom.workspace import needs_shared_folder
+
+    assert needs_shared_folder("spark://host:7077", "/opt/warehouse")
+    assert needs_shared_folder("yarn", "file:/opt/warehouse")
+    assert not needs_shared_folder("yarn", "hdfs://lake/warehouse")
+    assert not needs_shared_folder("local[8]", "/opt/warehouse")
