@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 
 def map_texts(
-    frame: DataFrame, id_col: str, text_col: str, schema: str, kernel: Callable[[], Callable]
+    frame: DataFrame, id_col: str, text_col: str, schema: str, kernel: Callable[[], Callable], at_once: int | None = None
 ) -> DataFrame:
     """Rows ``(id_col, *kernel's values)``: one per input row.
 
     ``schema`` names the added columns. ``kernel()`` is called once per task and
     returns the function that turns one text (null counts as empty) into a tuple
-    of their values.
+    of their values. With ``at_once``, a task holds the results of so many rows at a
+    time: for results that take much more memory than the text.
     """
     out = frame.select(id_col).schema
     added = frame.sparkSession.createDataFrame([], schema).schema
@@ -29,7 +31,8 @@ def map_texts(
 
         types = to_arrow_schema(added)
         each = kernel()
-        for batch in batches:
+        size = at_once or sys.maxsize
+        for batch in (b.slice(at, size) for b in batches for at in range(0, max(b.num_rows, 1), size)):
             rows = [each(text.as_py() or "") for text in batch.column(1)]
             columns = zip(*rows) if rows else [[] for _ in names]
             arrays = [pa.array(list(c), type=f.type) for c, f in zip(columns, types)]

@@ -19,6 +19,7 @@ from lakeloom.llm import (
     winnowing,
 )
 from lakeloom.llm.arrow import map_texts
+from lakeloom.llm.storage import stored
 from lakeloom.sources.tables import read_table
 
 
@@ -156,7 +157,8 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     ``decoded_sha256`` is the hash of the decoded text, which equals the document's.
     """
     codec = pieces.load_codec()
-    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), codec)
+    # Stored in between, so that a task holds one vocabulary at a time.
+    encoded = stored(pieces.encode_texts(read_table(spark, data_dir, "documents"), codec), "pieces")
     encoded = encoded.select(F.struct("doc_id", "pieces").alias("encoded"), "pieces")
     decoded = pieces.decode_pieces(encoded, codec, "encoded")
     return decoded.select(

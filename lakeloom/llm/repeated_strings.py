@@ -27,6 +27,7 @@ from lakeloom.llm.storage import stored
 
 TRIGGER = 8  # bytes whose hash ends a phrase
 MEAN_PHRASE_BITS = 5  # phrases have 2**5 bytes on average
+AT_ONCE = 64  # texts whose phrases a task holds
 BASE = 0x9E3779B97F4A7C15
 NUMBER_OF_BYTE = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 
@@ -99,7 +100,7 @@ def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400)
         ends = ends[ends >= 0]
         return (hashes.of(ends, np.minimum(ends + _reach(length), hashes.size)).astype(np.int64),)
 
-    keys = map_texts(keyed, "row", "text", "keys array<bigint>", lambda: lambda t: phrase_keys(t))
+    keys = map_texts(keyed, "row", "text", "keys array<bigint>", lambda: lambda t: phrase_keys(t), AT_ONCE)
     counts = keys.select(F.explode("keys").alias("key")).groupBy("key").count()
     repeated = stored(counts.where("count > 1").select("key"), "repeated-phrases")
     shared = docs.sparkSession.sparkContext.broadcast(HashFilter.of(repeated, "key"))
@@ -118,7 +119,7 @@ def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400)
         return ([dict(zip(names, row)) for row in zip(*(f[found].tolist() for f in fields))],)
 
     form = "found array<struct<key: bigint, phrase: bigint, start: int, more: int, far: boolean>>"
-    parse = map_texts(keyed, "row", "text", form, lambda: lambda t: phrases(t))
+    parse = map_texts(keyed, "row", "text", form, lambda: lambda t: phrases(t), AT_ONCE)
     parse = stored(parse.select("row", F.inline("found")), "parse")
 
     # The dictionary: each different phrase with one place where it stands.
@@ -145,7 +146,7 @@ def removable_spans(docs: DataFrame, text_col: str = "text", length: int = 400)
 
     form = "found array<struct<phrase: bigint, settled: boolean, strings: array<bigint>>>"
     strings = map_texts(
-        texts.select("row", F.struct("text", "asked").alias("work")), "row", "work", form, lambda: lambda r: compared(r)
+        texts.select("row", F.struct("text", "asked").alias("work")), "row", "work", form, lambda: lambda r: compared(r), AT_ONCE
     )
     strings = strings.select(F.inline("found")).select(
         "phrase", F.when(F.col("settled"), 2).otherwise(1).alias("n"), F.posexplode("strings").alias("offset", "string")
@@ -211,4 +212,4 @@ def remove_repeated_strings(
         return len(data), runs, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
     form = "n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
-    return map_texts(joined, id_col, "work", form, lambda: lambda r: cut(r))
+    return map_texts(joined, id_col, "work", form, lambda: lambda r: cut(r), AT_ONCE)

@@ -26,6 +26,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE = re.compile(rf"(?i:{_NAMES}|credential|private_?key|auth|bearer|signature)", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16  # characters of a candidate
 
 # Code and identifiers that surround secrets, to prime the compressor.
 PRIMER = b"""import os from config import settings export const function return this.self.
@@ -57,6 +58,17 @@ def surroundings(text: str, start: int, end: int, near: list[tuple[int, int]]) -
     return "".join([*parts, text[at:high]])
 
 
+def merged(spans: list[tuple]) -> list[tuple[int, int]]:
+    """The runs that overlapping ``(start, end, ...)`` make up, in order."""
+    runs: list[tuple[int, int]] = []
+    for start, end, *_ in sorted(spans):
+        if runs and start < runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs
+
+
 class SecretScanner:
     """Finds secrets in one text at a time; each task makes its own."""
 
@@ -71,20 +83,26 @@ class SecretScanner:
         more = len(self.size(plain + candidate.encode())) - len(self.size(plain))
         return more / len(candidate)
 
+    def candidates(self, text: str) -> list[tuple[int, int]]:
+        """Bounds of the long strings that start at most ``REACH`` characters after a sensitive word."""
+        found, at = [], 0
+        for word in _SENSITIVE.finditer(text):
+            at, last = max(at, word.end()), word.end() + REACH
+            # The search ends where the last string in reach has its shortest form.
+            while at <= last and (seen := _CANDIDATE.search(text, at, last + LEAST)):
+                found.append(_CANDIDATE.match(text, seen.start()).span())
+                at = found[-1][1]
+        return found
+
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """``(start, end, kind)`` by start, then kind in the order of ``KINDS``."""
         found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
         found += [(*m.span(), "hex") for m in _LONG_HEX.finditer(text)]
-        known, tried, near = list(found), 0, []
-        for word in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(word.end(), tried)):
-                if m.start() - word.end() > REACH:
-                    break
-                tried = m.end()
-                near.append(m.span())
+        known, near = merged(found), self.candidates(text)
         for start, end in near:
-            covered = any(s < end and start < e for s, e, _ in known)
+            before = bisect_left(known, (end, 0))  # known spans that start before the end
+            covered = before and known[before - 1][1] > start
             if not covered and self.novelty(surroundings(text, start, end, near), text[start:end]) >= self.least:
                 found.append((start, end, "novel"))
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))

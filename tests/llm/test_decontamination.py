@@ -1,10 +1,11 @@
 """Leaks with substituted words against a comparison of every document with every item."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
-from lakeloom.llm.decontamination import find_leaks
+from lakeloom.llm.decontamination import find_leaks, masks_for
 from lakeloom.llm.hash_filter import HashFilter
 from lakeloom.llm.words import word_numbers
 
@@ -12,19 +13,27 @@ from lakeloom.llm.words import word_numbers
 def slow_leaks(doc, item, window=20, least=0.8):
     doc, item = word_numbers(doc).tolist(), word_numbers(item).tolist()
     size = min(window, len(item))
-    return size >= 9 and any(
+    return size > 0 and any(
         sum(0 <= s + k < len(doc) and doc[s + k] == item[q + k] for k in range(size)) >= least * size
         for s in range(-size, len(doc))
         for q in range(len(item) - size + 1)
     )
 
 
+def test_no_allowed_replacement_hides_an_item():
+    for words in range(1, 21):
+        runs = [sum(1 << s + p for p in mask) for mask in masks_for(words) for s in range(words - mask[-1])]
+        for replaced in combinations(range(words), words // 5):
+            gone = sum(1 << place for place in replaced)
+            assert any(run & gone == 0 for run in runs), (words, replaced)
+
+
 def test_leaks_match_brute_force(spark):
     rng = random.Random(7)
     def word():
         return f"w{rng.randrange(400)}"
 
-    items = [[word() for _ in range(n)] for n in (13, 25, 40, 60, 5, 20)]
+    items = [[word() for _ in range(n)] for n in (13, 25, 40, 60, 5, 20)] + [["a", "b"]]
     docs = []
     for i in range(60):
         text = [word() for _ in range(rng.randrange(30, 200))]
