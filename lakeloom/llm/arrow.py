@@ -33,9 +33,16 @@ def map_texts(
         each = kernel()
         size = at_once or sys.maxsize
         for batch in (b.slice(at, size) for b in batches for at in range(0, max(b.num_rows, 1), size)):
-            rows = [each(text.as_py() or "") for text in batch.column(1)]
+            rows = [each(_value(text) or "") for text in batch.column(1)]
             columns = zip(*rows) if rows else [[] for _ in names]
             arrays = [pa.array(list(c), type=f.type) for c, f in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [id_col, *names])
 
     return frame.select(id_col, F.col(text_col)).mapInArrow(run, out)
+
+
+def _value(scalar: pa.Scalar):
+    """The Python value of ``scalar``; that of a list of integers without a step for each one."""
+    if isinstance(scalar, pa.ListScalar) and scalar.is_valid and pa.types.is_integer(scalar.type.value_type):
+        return scalar.values.to_numpy(zero_copy_only=False).tolist()
+    return scalar.as_py()

@@ -32,6 +32,7 @@ from lakeloom.llm.storage import stored
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK = 32_768
+AT_ONCE = 256  # texts whose pieces a task holds
 UNKNOWN_PENALTY = 10.0
 
 
@@ -80,7 +81,7 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text that ``encode`` was given."""
-        return self.encoder.decode([int(i) for i in ids])[1:] if len(ids) else ""
+        return self.encoder.decode(np.asarray(ids).tolist())[1:] if len(ids) else ""
 
     def best_scores(self, text: str, starts: int, ends: int) -> np.ndarray:
         """Best scores from each of the first ``starts`` places to each of the last ``ends``."""
@@ -158,7 +159,7 @@ def encode_texts(
     if chunk <= codec.longest:
         raise ValueError(f"chunk must be more than {codec.longest} characters")
     giant = F.coalesce(F.char_length(text_col) > chunk, F.lit(False))
-    usual = map_texts(docs.where(~giant), id_col, text_col, "pieces array<int>", lambda: lambda t: (codec.encode(t),))
+    usual = map_texts(docs.where(~giant), id_col, text_col, "pieces array<int>", lambda: lambda t: (codec.encode(t),), AT_ONCE)
 
     long_texts = docs.where(giant).select(
         F.col(id_col), F.uuid().alias("row"), F.concat(F.lit(" "), text_col).alias("text")
@@ -186,7 +187,7 @@ def encode_texts(
     own = parts.join(borders, "row").select(
         F.struct(id_col, "row", "i").alias("key"), F.substring("part", first + 1, end - first).alias("part")
     )
-    done = map_texts(own, "key", "part", "pieces array<int>", lambda: lambda t: (codec.encode_part(t),))
+    done = map_texts(own, "key", "part", "pieces array<int>", lambda: lambda t: (codec.encode_part(t),), AT_ONCE)
     ordered = F.array_sort(F.collect_list(F.struct("key.i", "pieces")))
     whole = done.groupBy("key.row").agg(F.first(f"key.{id_col}").alias(id_col), ordered.alias("all"))
     return usual.union(whole.select(id_col, F.flatten("all.pieces")))
@@ -196,4 +197,4 @@ def decode_pieces(
     encoded: DataFrame, codec: PieceCodec, id_col: str = "doc_id", pieces_col: str = "pieces"
 ) -> DataFrame:
     """``(id_col, text)`` for every row; null or no pieces give an empty text."""
-    return map_texts(encoded, id_col, pieces_col, "text string", lambda: lambda ids: (codec.decode(ids),))
+    return map_texts(encoded, id_col, pieces_col, "text string", lambda: lambda ids: (codec.decode(ids),), AT_ONCE)
