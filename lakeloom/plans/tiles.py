@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.sources.tables import read_table
+from lakeloom.workspace import run_folder
 
 REGION_SPEEDS_PER_QUARTER_SQL = """
 WITH t AS (SELECT DISTINCT ON (quadkey, kind, year, quarter) * FROM perf_tiles),
@@ -66,3 +67,46 @@ def tile_region_trend(spark: SparkSession, data_dir: str, zoom: int = 8) -> Data
         (F.col("d_kbps") / F.col("d_before")).alias("d_ratio"),
         (F.col("u_kbps") / F.col("u_before")).alias("u_ratio"),
     )
+
+
+SKETCH_SIZE = 1000  # of the speed sketches: ranks are off by about 0.3 %
+COUNTER_BITS = 14  # of the tile counters: counts are off by about 1 %
+
+
+def summarize_quarters(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store one small summary per kind and quarter: counts, and sketches of tiles and speeds."""
+    tiles = read_table(spark, data_dir, "perf_tiles").dropDuplicates(["quadkey", "kind", "year", "quarter"])
+    tiles.groupBy("kind", "year", "quarter").agg(
+        F.count("*").alias("n_measures"),
+        F.sum("tests").cast("bigint").alias("n_tests"),
+        F.hll_sketch_agg("quadkey", COUNTER_BITS).alias("tiles"),
+        F.kll_sketch_agg_bigint("avg_d_kbps", SKETCH_SIZE).alias("speeds"),
+    ).write.parquet(path)
+
+
+def tile_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tiles and typical download speeds for every span of quarters of a kind.
+
+    Spans are answered by merging the stored summaries of their quarters; the tiles
+    are read once. Distinct tiles and the ranks of speeds are estimates.
+    """
+    path = f"{run_folder(spark, 'tile_period_profile')}/quarters"
+    summarize_quarters(spark, data_dir, path)
+    quarters = spark.read.parquet(path)  # a row per kind and quarter
+    at = F.struct("year", "quarter")
+    first, last = (quarters.select("kind", at.alias(name)) for name in ("from", "to"))
+    spans = first.join(last, "kind").where("from <= to").join(quarters.withColumn("at", at), "kind").where("at between from and to")
+    merged = spans.groupBy("kind", "from", "to").agg(
+        F.sum("n_measures").alias("n_measures"),
+        F.sum("n_tests").alias("n_tests"),
+        F.hll_sketch_estimate(F.hll_union_agg("tiles")).alias("n_tiles"),
+        F.kll_merge_agg_bigint("speeds", SKETCH_SIZE).alias("speeds"),
+    )
+    return merged.select(
+        "kind",
+        *(F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in ("from", "to") for part in ("year", "quarter")),
+        "n_measures",
+        "n_tests",
+        "n_tiles",
+        *(F.kll_sketch_get_quantile_bigint("speeds", F.lit(p / 100)).alias(f"p{p}_d_kbps") for p in (10, 50, 90)),
+    )

@@ -19,6 +19,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)  # pandas has no plain dates
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
