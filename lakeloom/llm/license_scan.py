@@ -46,7 +46,14 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-2.0-only": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_ONLY.format("program", "", "2")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0."],
+    "GPL-2.0-only": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_ONLY.format("program", "", "2"),
+    ],
     "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU_ONLY.format("library", "Lesser ", "2.1")],
     "LGPL-3.0-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU_ONLY.format("library", "Lesser ", "3")],
     "AGPL-3.0-only": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU_ONLY.format("program", "Affero ", "3")],
@@ -72,6 +79,8 @@ _BSD_NAMES = re.compile(r"(?i)endorse\W+or\W+promote")
 # Words of files that state terms, known or not.
 TERMS = r"(?i)licen[cs]|lizenz|copyright|\u00a9|permission|permitted|all rights|public domain"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][a-z0-9.-]*)?$"
+# Words that tell a licence from its variants, or a notice from its denial.
+VARIANTS = frozenset(["nc", "nd", "sa", "lesser", "affero", "not"])
 _WORD = re.compile(r"\w+")
 
 
@@ -79,6 +88,11 @@ def terms(line: str) -> frozenset[str]:
     return frozenset(_WORD.findall(line.lower()))
 
 
+def version(words: frozenset[str]) -> frozenset[str]:
+    """The single digits among ``words``, also after a ``v``."""
+    return frozenset(w[-1] for w in words if re.fullmatch("v?[0-9]", w))
+
+
 class NoticeIndex:
     """Notices as sparse vectors, found by their words."""
 
@@ -93,6 +107,7 @@ class NoticeIndex:
             for word in known:
                 self.found_by[word].append(i)
         self.longest = 2 * max(len(known) for _, known in self.notices)
+        self.marks = [(known & VARIANTS, version(known)) for _, known in self.notices]
         self.norms = [math.sqrt(sum(self.weights[w] ** 2 for w in known)) for _, known in self.notices]
 
     def best(self, text: str) -> tuple[str | None, float]:
@@ -118,14 +133,19 @@ class NoticeIndex:
         return name, top[0]
 
     def likeness(self, words: frozenset[str]) -> tuple[float, int]:
-        """The best cosine of a notice with ``words``, and the notice's negative number."""
+        """The best cosine of a notice with ``words``, and the notice's negative number.
+
+        Only notices of the same variant and version count.
+        """
         known = words & self.weights.keys()
         shared = defaultdict(float)
         for word in known:
             for i in self.found_by[word]:
                 shared[i] += self.weights[word] ** 2
         norm = math.sqrt(sum(self.weights[w] ** 2 for w in known) + (len(words) - len(known)) * self.rare**2)
-        return max(((round(s / norm / self.norms[i], 12), -i) for i, s in shared.items()), default=(0.0, 0))
+        variant, digits = words & VARIANTS, version(words)
+        fitting = (i for i in shared if self.marks[i][0] == variant and self.marks[i][1] <= digits)
+        return max(((round(shared[i] / norm / self.norms[i], 12), -i) for i in fitting), default=(0.0, 0))
 
 
 def scan_licenses(

@@ -58,6 +58,17 @@ modification, are permitted provided that the following conditions are met:
     assert best(bsd + "3. Names may not be used to endorse or promote products.")[0] == "BSD-3-Clause"
 
 
+def test_versions_variants_and_denials():
+    best = NoticeIndex(1000, {}, 0.8).best
+    assert best("This work is licensed under the GNU General Public License, version 2.")[0] == "GPL-2.0-only"
+    assert best("Licensed under the GNU General Public License, version 2")[0] == "GPL-2.0-only"
+    assert best("Licensed under CC BY-NC-SA 4.0.")[0] == "CC-BY-NC-SA-4.0"
+    assert best("Licensed under CC BY-ND 4.0.")[0] == "CC-BY-ND-4.0"
+    assert best("Licensed under CC BY 3.0.")[0] == "CC-BY-3.0"
+    assert best("Licensed under CC BY 2.0.")[0] is None
+    assert best("Not released under the MIT License.")[0] is None
+
+
 def test_unknown_terms_stop_inheritance(spark):
     rows = [
         ("LICENSE", "Released under the MIT License."),
