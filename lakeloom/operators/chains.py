@@ -161,3 +161,31 @@ def walk_to_root(
         F.when(settled, F.col("root")).alias("root"),
         F.coalesce(settled, F.lit(False)).alias("resolved"),
     )
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """``(node, smallest)`` for every node of ``links(a, b)``: the smallest node that links lead to.
+
+    Links go both ways. Each round, every group joins its smallest neighbouring group
+    if that is smaller, and only the links between different groups are kept, so the
+    links dwindle with every round.
+    """
+    shared_root(links.sparkSession)
+    pairs = links.select("a", "b").where("a <> b")
+    edges = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
+    found = edges.select(F.col("a").alias("node"), F.col("a").alias("smallest")).distinct().checkpoint()
+    while not edges.isEmpty():
+        nearest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        roots = walk_to_root(nearest.select("node", F.when(F.col("low") < F.col("node"), F.col("low")).alias("parent")))
+        group_of = {end: roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b")}
+        moved = roots.select(F.col("node").alias("smallest"), "root")
+        found = found.join(moved, "smallest", "left").select("node", F.coalesce("root", "smallest").alias("smallest")).checkpoint()
+        edges = (
+            edges.join(group_of["a"], "a")
+            .join(group_of["b"], "b")
+            .select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+            .where("a <> b")
+            .distinct()
+            .checkpoint()
+        )
+    return found
