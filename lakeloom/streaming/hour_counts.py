@@ -1,9 +1,9 @@
 """Hourly row counts of arriving batches, late rows counted apart.
 
-The counts are the state of a streaming aggregate, which its checkpoint keeps across
-stops and restarts. Each micro-batch stores the new totals of the hours it touched;
-the latest totals of every hour are the current counts. A micro-batch that is
-repeated after a stop stores the same totals again, which changes nothing.
+Each micro-batch stores the counts of the rows that it brought, under its number; the
+current counts are their sums. The checkpoint keeps which files are counted across stops
+and restarts. A micro-batch that is repeated after a stop stores its counts again, and
+only one set of them is read.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from lakeloom.workspace import run_folder
 
 LATE_MICROS = 24 * 3_600_000_000
 COUNTS = (
-    "dataset string, hour_start timestamp_ntz, n_rows bigint, n_late bigint, last_batch_time timestamp_ntz, batch bigint"
+    "dataset string, hour_start timestamp_ntz, n_rows bigint, n_late bigint, last_batch_time timestamp_ntz, "
+    "batch bigint, part string"
 )
 
 ROWS_PER_HOUR_SQL = """
@@ -41,7 +42,7 @@ def count_arriving_hours(
     max_files_per_trigger: int = 1000,
     run_until_caught_up: bool = True,
 ):
-    """Start, or resume, counting the landed rows under ``source``; the state is in ``folder``.
+    """Start, or resume, counting the landed rows under ``source``; counts and checkpoint are in ``folder``.
 
     ``known_loads`` has ``load_id``, ``dataset`` and ``started_at``. A row is late if its
     batch time, read as UTC, lies more than a day before its load started; no row is
@@ -51,18 +52,22 @@ def count_arriving_hours(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     rows = reader.parquet(source).select("load_id", "datetime_now")
-    dated = rows.join(known_loads.select("load_id", "dataset", "started_at"), "load_id", "left")
     past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("datetime_now"), F.expr("extract(second from datetime_now)"))
     late = F.unix_micros("started_at") - epoch_micros_utc("datetime_now") > LATE_MICROS
-    counts = dated.groupBy("dataset", (F.col("datetime_now") - past_hour).alias("hour_start")).agg(
-        F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"), F.max("datetime_now").alias("last_batch_time")
-    )
-
-    def store(changed: DataFrame, batch: int) -> None:
-        totals = changed.withColumn("batch", F.lit(batch).cast("long"))
-        totals.coalesce(1).write.parquet(f"{folder}/counts/part=p{uuid.uuid4().hex}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{folder}/checkpoint")
+    def store(arrived: DataFrame, batch: int) -> None:
+        # Counted per load and time first, so that no task of the join gets all rows of a large load.
+        times = arrived.groupBy("load_id", "datetime_now").agg(F.count("*").alias("n"))
+        dated = times.join(known_loads.select("load_id", "dataset", "started_at"), "load_id", "left")
+        counts = dated.groupBy("dataset", (F.col("datetime_now") - past_hour).alias("hour_start")).agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),
+            F.max("datetime_now").alias("last_batch_time"),
+        )
+        counts = counts.withColumn("batch", F.lit(batch).cast("long"))
+        counts.repartition(1).write.parquet(f"{folder}/arrived/part=p{uuid.uuid4().hex}")
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/arrivals")
     if not run_until_caught_up:
         return writer.start()
     query = writer.trigger(availableNow=True).start()
@@ -72,10 +77,11 @@ def count_arriving_hours(
 
 def current_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts so far, also while the stream runs."""
-    totals = F.struct("batch", "n_rows", "n_late", "last_batch_time")
-    stored = spark.read.schema(COUNTS).parquet(f"{folder}/counts")
-    latest = stored.groupBy("dataset", "hour_start").agg(F.max(totals).alias("latest"))
-    return latest.select("dataset", "hour_start", "latest.n_rows", "latest.n_late", "latest.last_batch_time")
+    stored = spark.read.schema(COUNTS).parquet(f"{folder}/arrived")
+    once = stored.groupBy("batch").agg(F.max("part").alias("part"))
+    return stored.join(once, ["batch", "part"], "left_semi").groupBy("dataset", "hour_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"), F.max("last_batch_time").alias("last_batch_time")
+    )
 
 
 def arrival_hour_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

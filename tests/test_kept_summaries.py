@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from lakeloom.plans.common import loads
 from lakeloom.plans.day_summary import read_day_summary, update_day_summary
@@ -33,6 +35,27 @@ def test_hour_counts_go_on_after_a_stop(spark, data_root, scratch):
     assert_same_rows(current_counts(spark, f"{scratch}/state"), duck_for(data_dir).execute(ROWS_PER_HOUR_SQL).df())
 
 
+def test_a_repeated_micro_batch_counts_once_and_keeps_no_state(spark, scratch):
+    at = dt.datetime(2025, 1, 1, 5, 30)
+    rows = [(7, at), (7, at), (7, at + dt.timedelta(minutes=29)), (8, at)]
+    spark.createDataFrame(rows, "load_id long, datetime_now timestamp_ntz").write.parquet(f"{scratch}/arrived")
+    started = dt.datetime(2025, 1, 2, 5, 45, tzinfo=dt.timezone.utc)
+    known = spark.createDataFrame([(7, "batches", started)], "load_id long, dataset string, started_at timestamp")
+
+    def count():
+        return count_arriving_hours(spark, f"{scratch}/arrived", known, f"{scratch}/state")
+
+    assert not count().lastProgress["stateOperators"]
+    (noted,) = glob.glob(f"{scratch}/state/*/commits")
+    for name in ("0", ".0.crc"):  # as if the job had stopped just before it noted the end of the batch
+        os.remove(f"{noted}/{name}")
+    count()
+    assert len(glob.glob(f"{scratch}/state/arrived/part=*")) == 2
+    hour = dt.datetime(2025, 1, 1, 5)
+    counts = {tuple(r) for r in current_counts(spark, f"{scratch}/state").collect()}
+    assert counts == {("batches", hour, 3, 2, at + dt.timedelta(minutes=29)), (None, hour, 1, 0, at)}
+
+
 def test_span_profiles_stay_within_their_bounds(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     tiles = {}
