@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 
 from lakeloom.sources.tables import PARTITION_KEYS
 
+SHARES = 2000  # into which keys are dealt; small ones are joined again
+
 
 def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows so that each partition key lands in few tasks.
 
     Without it every input task writes one file for every key it holds, which
     on a large input multiplies the file count by the task count. The
-    ``rebalance`` hint lets adaptive execution split an oversized key (a hot
-    day or minute) over several tasks instead of sending it to one.
+    ``rebalance`` hint lets adaptive execution split an oversized share (a hot
+    day or minute) over several tasks instead of sending it to one. Each part
+    of a split share holds all keys of that share, so keys are dealt into many
+    shares: then a large input splits hot keys only.
     """
-    return df.hint("rebalance", *keys) if keys else df
+    return df.hint("rebalance", SHARES, *keys) if keys else df
 
 
 def write_partitioned(
