@@ -27,6 +27,8 @@ from lakeloom.plans.common import distinct_objects, landed_rows, loads
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, PARTITION_KEYS, read_table
 from lakeloom.workspace import run_folder
 
+DISTINCT_ROWS_PER_TASK = 500_000
+
 # ------------------------------------------------- the results, stated in SQL
 
 FIRST_STORED_COPY_PER_BATCH_ROW_SQL = """
@@ -176,9 +178,12 @@ def double_written_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stored rows are first reduced to distinct ``(load_id, object_id, i)``;
     per-ordinal and per-file counts are then aggregated separately and joined
-    on ``load_id`` (one row per load on each side).
+    on ``load_id`` (one row per load on each side). No group is much smaller than
+    its rows there, so rows are dealt into as many tasks as their number asks for.
     """
-    stored = landed_rows(spark, data_dir).select("load_id", "object_id", "i").distinct()
+    rows = landed_rows(spark, data_dir).select("load_id", "object_id", "i")
+    tasks = 1 + rows.count() // DISTINCT_ROWS_PER_TASK
+    stored = rows.repartition(tasks, "load_id", "i").distinct()
     per_ordinal = stored.groupBy("load_id", "i").agg(F.count(F.lit(1)).alias("n_copies"))
     per_load = per_ordinal.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("n_batch_rows"),
@@ -186,7 +191,7 @@ def double_written_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("n_copies").alias("max_copies"),
     )
     objects_per_load = (
-        stored.select("load_id", "object_id").distinct().groupBy("load_id").agg(
+        rows.select("load_id", "object_id").distinct().groupBy("load_id").agg(
             F.count(F.lit(1)).alias("n_objects")
         )
     )

@@ -90,3 +90,12 @@ def test_rows_whose_keys_disagree_with_their_batch_time(spark, scratch):
         (2, "2025-01-01", "00-00", None, None, 1),
         (2, "2025-01-01", "03-00", "2025-01-01", "00-00", 1),
     ]
+
+
+def test_double_written_rows_are_dealt_by_their_number(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(audits, "DISTINCT_ROWS_PER_TASK", 2)
+    rows = [row(1, 10, 1), row(1, 11, 1), row(1, 11, 1), row(1, 11, 2), row(1, None, None), row(2, 20, 1), row(2, 21, 2)]
+    found = audits.double_written_loads(spark, lake(spark, scratch, landed_rows=rows))
+    assert result(found) == [(1, 3, 4, 3)]
+    found.explain()
+    assert "hashpartitioning(load_id" in (plan := capsys.readouterr().out) and ", 4), REPARTITION_BY_NUM" in plan
