@@ -17,7 +17,7 @@ from lakeloom.plans.common import (
     rows_of_loads,
     split_by_load_start,
 )
-from lakeloom.sources.partitioned import scan_partitioned
+from lakeloom.sources.partitioned import scan_files, scan_partitioned
 from lakeloom.sources.tables import LANDED_ROW_COLUMNS, LANDED_ROW_SCHEMA, PARTITION_KEYS
 from lakeloom.workspace import run_folder, unique_name
 
@@ -102,7 +102,7 @@ def row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all landed rows as a day/minute tree and count what reads back by path."""
     folder = run_folder(spark, "row_count")
     write_partitioned(landed_rows(spark, data_dir), f"{folder}/tree")
-    return row_count(_read_tree(spark, f"{folder}/tree"))
+    return row_count(scan_files(spark, f"{folder}/tree", LANDED_ROW_SCHEMA, PARTITION_KEYS))
 
 
 def scan_partitioned_day(spark: SparkSession, data_dir: str, day: str = "2025-02-14") -> DataFrame:
