@@ -234,9 +234,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, location, name = _register_then_append_by_path(spark, data_dir, "reconcile")
 
     def state(label: str) -> DataFrame:
-        report = reconcile_report(
-            _read_tree(spark, location), catalog.scan_table(spark, name), allow_empty=True
-        )
+        by_path = scan_files(spark, location, LANDED_ROW_SCHEMA, PARTITION_KEYS)
+        report = reconcile_report(by_path, catalog.scan_table(spark, name), allow_empty=True)
         return report.select(F.lit(label).alias("state"), "path_rows", "catalog_rows", "passed")
 
     before = freeze(state("before"), f"{folder}/report/before")
